@@ -57,3 +57,26 @@ def dense_index(
         .withColumn(index_col, (F.col("_start") + F.col("_mid") - F.col("_first")).cast("bigint"))
         .drop("_part", "_mid", "_start", "_first")
     )
+
+
+def running_offset(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``weight_col`` over all rows before this one.
+
+    Rows are ordered by ``order_cols`` (unique).  The running sum is computed
+    inside each range partition, and the partition totals (one row per
+    partition, a bounded broadcast) shift it to a global offset.
+    """
+    n = _partition_count(df, num_partitions)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    tagged = checkpointed(ranged.withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.coalesce(F.sum(weight_col).over(inside), F.lit(0)))
+    totals = tagged.groupBy("_part").agg(F.sum(weight_col).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
+    return (
+        local.join(F.broadcast(starts), "_part")
+        .withColumn(out_col, (F.col("_start") + F.col("_local")).cast("bigint"))
+        .drop("_part", "_local", "_start")
+    )

@@ -39,23 +39,28 @@ def log2_ratio(n, df):
 # --- bounded groups (chunks) -------------------------------------------------
 
 
-def with_group_size(docs: DataFrame, group_col: str = "chunk_id") -> DataFrame:
+def with_group_size(docs: DataFrame, group_cols: str | list[str] = "chunk_id") -> DataFrame:
     """Partition documents by their (small) group and attach ``n_docs`` per group."""
-    part = docs.repartition(group_col)
-    return part.withColumn("n_docs", F.count(F.lit(1)).over(Window.partitionBy(group_col)))
+    groups = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    part = docs.repartition(*groups)
+    return part.withColumn("n_docs", F.count(F.lit(1)).over(Window.partitionBy(*groups)))
 
 
-def bounded_group_models(terms: DataFrame, group_col: str = "chunk_id", order_col: str = "rank") -> DataFrame:
+def bounded_group_models(
+    terms: DataFrame, group_cols: str | list[str] = "chunk_id", order_col: str = "rank"
+) -> DataFrame:
     """Bag of words with vocabulary, IDF and normalized weight, per small group.
 
-    ``terms`` rows are ``group_col, doc_id, order_col, n_docs, term`` and must
-    come from documents partitioned by ``group_col`` (``with_group_size``).
-    Returns one row per (document, distinct term): ``group_col, doc_id,
-    order_col, n_docs, term, term_id, tf, df, cf, idf, weight`` where weight is
-    null for dropped zero weights.
+    ``terms`` rows are ``G..., doc_id, order_col, n_docs, term`` and must come
+    from documents partitioned by ``G`` (``with_group_size``).  Returns one
+    row per (document, distinct term): ``G..., doc_id, order_col, n_docs,
+    term, term_id, tf, df, cf, idf, weight`` where weight is null for dropped
+    zero weights.
     """
-    bow = terms.groupBy(group_col, "doc_id", order_col, "n_docs", "term").agg(F.count(F.lit(1)).alias("tf"))
-    by_term = Window.partitionBy(group_col, "term")
+    groups = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    keys = list(dict.fromkeys([*groups, "doc_id", order_col, "n_docs", "term"]))
+    bow = terms.groupBy(*keys).agg(F.count(F.lit(1)).alias("tf"))
+    by_term = Window.partitionBy(*groups, "term")
     bow = (
         bow.withColumn("df", F.count(F.lit(1)).over(by_term))
         .withColumn("cf", F.sum("tf").over(by_term))
@@ -63,12 +68,12 @@ def bounded_group_models(terms: DataFrame, group_col: str = "chunk_id", order_co
     )
     bow = bow.withColumn(
         "term_id",
-        (F.dense_rank().over(Window.partitionBy(group_col).orderBy("_first", "term")) - 1).cast("int"),
+        (F.dense_rank().over(Window.partitionBy(*groups).orderBy("_first", "term")) - 1).cast("int"),
     ).drop("_first")
     bow = bow.withColumn("idf", log2_ratio(F.col("n_docs"), F.col("df")))
     raw = F.col("tf").cast("double") * F.col("idf")
     bow = bow.withColumn("_raw", F.when(raw != 0, raw))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(group_col, "doc_id")))
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*groups, "doc_id")))
     return bow.withColumn("weight", F.col("_raw") / norm).drop("_raw")
 
 
