@@ -40,3 +40,20 @@ def _stem_udf(tokens: pd.Series) -> pd.Series:
 def stem_tokens(token: Column) -> Column:
     """Porter stem of every token in a column (null stays null)."""
     return _stem_udf(token)
+
+
+@F.pandas_udf("array<string>")
+def _stem_arrays_udf(arrays: pd.Series) -> pd.Series:
+    lengths = arrays.map(lambda a: 0 if a is None else len(a)).to_numpy()
+    flat = [t for a in arrays if a is not None for t in a]
+    stems = stem_series(pd.Series(flat, dtype="object")).tolist() if flat else []
+    out, pos = [], 0
+    for a, n in zip(arrays, lengths):
+        out.append(None if a is None else stems[pos:pos + n])
+        pos += n
+    return pd.Series(out, index=arrays.index)
+
+
+def stem_token_arrays(tokens: Column) -> Column:
+    """Porter stem of every element of an array column of tokens."""
+    return _stem_arrays_udf(tokens)

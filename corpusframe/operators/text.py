@@ -75,3 +75,45 @@ def stem_dictionary(stripped: DataFrame) -> DataFrame:
     """
     counts = stripped.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     return counts.select("token", stem_tokens(F.col("token")).alias("stem"), "occurrences")
+
+
+def with_term_array(df: DataFrame, out_col: str = "terms", text_col: str = "text") -> DataFrame:
+    """Add the terms of each text as an array (tokenize, strip, stem, filter), in order.
+
+    The stemmer runs in its own projection so that the stop-word filter sees
+    a plain column.
+    """
+    from corpusframe.functions.stemming import stem_token_arrays
+
+    excluded = list(default_exclusions())
+    stripped = F.transform(treebank_tokens(F.col(text_col)), strip_ascii_punctuation)
+    stemmed = df.withColumn("_stemmed", stem_token_arrays(stripped))
+    return stemmed.withColumn(out_col, F.filter("_stemmed", lambda t: ~t.isin(excluded))).drop("_stemmed")
+
+
+def with_term_counts(df: DataFrame, terms_col: str, out_col: str) -> DataFrame:
+    """Add ``ARRAY<STRUCT<term, tf>>``: each distinct term of an array with its count.
+
+    The array is sorted once (in its own projection) and the runs of equal
+    values are counted, so the cost is one sort per document.
+    """
+    sorted_df = df.withColumn("_sorted", F.array_sort(F.col(terms_col)))
+    s = F.col("_sorted")
+    n = F.size(s)
+    ends_df = sorted_df.withColumn(
+        "_ends",
+        F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda i: (i <= n) & ((i == n) | (F.element_at(s, i) != F.element_at(s, i + 1))),
+        ),
+    )
+    ends = F.col("_ends")
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(ends), F.lit(1))),
+        lambda j: F.struct(
+            F.element_at(s, F.element_at(ends, j)).alias("term"),
+            (F.element_at(ends, j) - F.when(j > 1, F.element_at(ends, j - 1)).otherwise(F.lit(0))).cast("bigint").alias("tf"),
+        ),
+    )
+    empty = F.array().cast("array<struct<term:string,tf:bigint>>")
+    return ends_df.withColumn(out_col, F.when(n == 0, empty).otherwise(pairs)).drop("_sorted", "_ends")
