@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpusframe.functions.porter import stem
 
@@ -32,7 +33,7 @@ def stem_series(tokens: pd.Series) -> pd.Series:
     return pd.Series(table[codes], index=tokens.index)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _stem_udf(tokens: pd.Series) -> pd.Series:
     return stem_series(tokens)
 
@@ -42,7 +43,7 @@ def stem_tokens(token: Column) -> Column:
     return _stem_udf(token)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_arrays_udf(arrays: pd.Series) -> pd.Series:
     lengths = arrays.map(lambda a: 0 if a is None else len(a)).to_numpy()
     flat = [t for a in arrays if a is not None for t in a]

@@ -18,12 +18,13 @@ from corpusframe.functions.rounding import round_half_even_exact
 # Name of the derived row total in the score job's output.
 DEFAULT_TOTAL_KEY = "合計"
 
-_EMPTY_SCORES = F.create_map().cast("map<string,bigint>")
+def _empty_scores() -> Column:
+    return F.create_map().cast("map<string,bigint>")
 
 
 def present_scores(scores: Column) -> Column:
     """The record's map without null values; a null map becomes empty."""
-    return F.map_filter(F.coalesce(scores, _EMPTY_SCORES), lambda k, v: v.isNotNull())
+    return F.map_filter(F.coalesce(scores, _empty_scores()), lambda k, v: v.isNotNull())
 
 
 def record_total(scores: Column) -> Column:

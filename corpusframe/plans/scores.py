@@ -181,3 +181,120 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
         F.col("_q")[1].cast("bigint").alias("q50"),
         F.col("_q")[2].cast("bigint").alias("q75"),
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, for checking the jobs above ----------
+
+_PRESENT_ENTRIES = (
+    "list_filter(map_entries(coalesce(scores, MAP{}::MAP(VARCHAR, BIGINT))), lambda e: e.value IS NOT NULL)"
+)
+_RECORDS_WITH_TOTAL = f"""
+records AS (SELECT DISTINCT ON (sheet_id) * FROM score_sheets),
+entries AS (SELECT sheet_id, exam_id, student_id, submitted_at, {_PRESENT_ENTRIES} AS es FROM records),
+totals AS (SELECT *, coalesce(list_sum(list_transform(es, lambda e: e.value)), 0)::BIGINT AS total FROM entries)
+"""
+
+ADD_ROW_TOTAL_SQL = f"""
+WITH {_RECORDS_WITH_TOTAL}
+SELECT sheet_id,
+       map_from_entries(list_concat(list_filter(es, lambda e: e.key <> '合計'),
+                                    [{{'key': '合計', 'value': total}}])) AS scores,
+       total
+FROM totals
+"""
+
+UNPIVOT_SCORES_SQL = f"""
+WITH {_RECORDS_WITH_TOTAL}
+SELECT sheet_id, e.key AS key, e.value AS value
+FROM (SELECT sheet_id, unnest(es) AS e FROM totals) WHERE e.key <> '合計'
+UNION ALL SELECT sheet_id, '合計', total FROM totals
+"""
+
+GROUP_VALUES_SQL = f"""
+WITH pairs AS ({UNPIVOT_SCORES_SQL})
+SELECT key, count(*)::BIGINT AS n, list_sort(list(value)) AS "values" FROM pairs GROUP BY key
+"""
+
+SCORE_SUMMARY_SQL = f"""
+WITH pairs AS ({UNPIVOT_SCORES_SQL})
+SELECT key, printf('%.2f', sum(value)::DOUBLE / count(*))::DOUBLE AS mean FROM pairs GROUP BY key
+"""
+
+SCORE_SUMMARY_LINEITEM_SQL = """
+WITH pairs AS (
+  SELECT 'l_quantity' AS key, trunc(l_quantity)::BIGINT AS value FROM lineitem WHERE l_quantity IS NOT NULL
+  UNION ALL SELECT 'l_linenumber', l_linenumber::BIGINT FROM lineitem WHERE l_linenumber IS NOT NULL
+  UNION ALL SELECT 'total', coalesce(trunc(l_quantity)::BIGINT, 0) + coalesce(l_linenumber::BIGINT, 0) FROM lineitem)
+SELECT key, printf('%.2f', sum(value)::DOUBLE / count(*))::DOUBLE AS mean FROM pairs GROUP BY key
+"""
+
+SCORE_SUMMARY_BY_EXAM_SQL = f"""
+WITH {_RECORDS_WITH_TOTAL},
+pairs AS (
+  SELECT t.exam_id, x.e.key AS key, x.e.value AS value
+  FROM totals t JOIN exams USING (exam_id), (SELECT unnest(t.es) AS e) x WHERE x.e.key <> exams.total_key
+  UNION ALL SELECT exam_id, exams.total_key, total FROM totals JOIN exams USING (exam_id))
+SELECT exam_id, key, printf('%.2f', sum(value)::DOUBLE / count(*))::DOUBLE AS mean FROM pairs GROUP BY exam_id, key
+"""
+
+SCORE_SUMMARY_BY_CLASS_SQL = f"""
+WITH {_RECORDS_WITH_TOTAL},
+classes AS (SELECT student_id, upper(regexp_replace(class_code, '^\\s+|\\s+$', '', 'g')) AS class FROM students),
+pairs AS (
+  SELECT c.class, x.e.key AS key, x.e.value AS value
+  FROM totals t JOIN classes c USING (student_id), (SELECT unnest(t.es) AS e) x WHERE x.e.key <> '合計'
+  UNION ALL SELECT c.class, '合計', total FROM totals JOIN classes c USING (student_id))
+SELECT class, key, printf('%.2f', sum(value)::DOUBLE / count(*))::DOUBLE AS mean FROM pairs GROUP BY class, key
+"""
+
+UPSERT_SCORE_SHEETS_SQL = """
+SELECT exam_id, student_id, sheet_id, submitted_at, scores FROM (
+  SELECT *, row_number() OVER (PARTITION BY exam_id, student_id ORDER BY submitted_at DESC, sheet_id DESC) AS rn
+  FROM score_sheets WHERE student_id IS NOT NULL) WHERE rn = 1
+"""
+
+SCORE_SUMMARY_CURRENT_SQL = f"""
+WITH cur AS ({UPSERT_SCORE_SHEETS_SQL}),
+es AS (SELECT sheet_id, {_PRESENT_ENTRIES} AS es FROM cur),
+t AS (SELECT *, coalesce(list_sum(list_transform(es, lambda e: e.value)), 0)::BIGINT AS total FROM es),
+pairs AS (SELECT x.e.key AS key, x.e.value AS value FROM t, (SELECT unnest(t.es) AS e) x WHERE x.e.key <> '合計'
+          UNION ALL SELECT '合計', total FROM t)
+SELECT key, printf('%.2f', sum(value)::DOUBLE / count(*))::DOUBLE AS mean FROM pairs GROUP BY key
+"""
+
+TOP_STUDENTS_BY_TOTAL_SQL = f"""
+WITH cur AS ({UPSERT_SCORE_SHEETS_SQL}),
+t AS (SELECT exam_id, student_id,
+             coalesce(list_sum(list_transform({_PRESENT_ENTRIES}, lambda e: e.value)), 0)::BIGINT AS total FROM cur)
+SELECT exam_id, rank::INTEGER AS rank, student_id, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY exam_id ORDER BY total DESC, student_id) AS rank FROM t) WHERE rank <= 10
+"""
+
+SUBJECT_COVERAGE_SQL = """
+WITH records AS (SELECT DISTINCT ON (sheet_id) * FROM score_sheets),
+subjects AS (SELECT DISTINCT exam_id, unnest(subjects) AS subject FROM exams),
+sheets AS (SELECT exam_id, count(*) AS sheets FROM records GROUP BY exam_id),
+present AS (SELECT s.exam_id, s.subject, count(r.sheet_id) AS present
+            FROM subjects s JOIN records r ON r.exam_id = s.exam_id AND r.scores[s.subject] IS NOT NULL
+            GROUP BY s.exam_id, s.subject)
+SELECT s.exam_id, s.subject, coalesce(sh.sheets, 0)::BIGINT AS sheets, coalesce(p.present, 0)::BIGINT AS present,
+       (coalesce(sh.sheets, 0) - coalesce(p.present, 0))::BIGINT AS missing
+FROM subjects s LEFT JOIN sheets sh USING (exam_id) LEFT JOIN present p USING (exam_id, subject)
+"""
+
+CLEAN_SCORE_SHEETS_SQL = """
+WITH records AS (SELECT DISTINCT ON (sheet_id) * FROM score_sheets),
+checked AS (
+  SELECT r.sheet_id,
+    CASE
+      WHEN r.scores IS NULL THEN 'null_scores'
+      WHEN cardinality(r.scores) = 0 THEN 'empty_scores'
+      WHEN r.student_id IS NULL OR s.student_id IS NULL THEN 'unknown_student'
+      WHEN len(list_filter(map_keys(r.scores), lambda k: NOT (list_contains(e.subjects, k) OR k = e.total_key))) > 0
+        THEN 'unknown_key'
+      WHEN len(list_filter(map_values(r.scores), lambda v: v IS NULL)) > 0 THEN 'null_value'
+      WHEN len(list_filter(map_values(r.scores), lambda v: v < 0 OR v > e.max_score)) > 0 THEN 'out_of_range'
+    END AS reason
+  FROM records r LEFT JOIN exams e USING (exam_id) LEFT JOIN students s ON s.student_id = r.student_id)
+SELECT sheet_id, reason IS NULL AS valid, reason FROM checked
+"""
