@@ -157,3 +157,16 @@ def test_corpus_lsi_bounds_on_sentences(spark, sf001):
     assert max(norms) <= 1 + 1e-6
     captured = sum(norms) / float(np.sum(exact[:k] ** 2))
     assert 0.99 <= captured <= 1.000001
+
+
+def test_hot_sources_use_the_distributed_solver(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    exact = {r["doc_id"]: r["vector"] for r in lsi.vectorize_by_source(spark, tables).collect()}
+    split = {r["doc_id"]: r["vector"] for r in lsi.vectorize_by_source(spark, tables, max_local_docs=60).collect()}
+    assert exact.keys() == split.keys()
+    sq = lambda v: sum(x["value"] ** 2 for x in v)
+    assert max(sq(v) for v in split.values()) <= 1 + 1e-6
+    docs = sentence_docs(spark, tables, ["source"]).toPandas()
+    for source, ids in docs.groupby("source").doc_id:
+        a, b = sum(sq(exact[i]) for i in ids), sum(sq(split[i]) for i in ids)
+        assert 0.99 * a <= b <= a * (1 + 1e-6) + 1e-9
