@@ -23,6 +23,7 @@ from corpusframe.session import scratch_dir
 from corpusframe.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+_NULL_SCOPE = "\x00null"
 
 
 def _write(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -100,8 +101,11 @@ def top_terms_per_source(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def tfidf_documents_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weights of the multilingual ``documents`` table, one IDF per language."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    weights = scope_weights(docs, ["lang"], keep_ids=False)
-    return weights.select("doc_id", "lang", "term", "weight")
+    # A null language is its own scope; joins on the scope key need a non-null stand-in.
+    keyed = docs.withColumn("lang", F.coalesce(F.col("lang"), F.lit(_NULL_SCOPE)))
+    weights = scope_weights(keyed, ["lang"], keep_ids=False)
+    lang = F.when(F.col("lang") == F.lit(_NULL_SCOPE), F.lit(None).cast("string")).otherwise(F.col("lang"))
+    return weights.select("doc_id", lang.alias("lang"), "term", "weight")
 
 
 def tfidf_new_documents(
