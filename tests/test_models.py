@@ -128,6 +128,16 @@ def test_distributed_solver_matches_numpy(spark):
     assert abs(sum(norms) - float(np.sum(exact[:40] ** 2))) / float(np.sum(exact[:40] ** 2)) < 1e-6
 
 
+def test_distributed_solver_without_broadcast(spark):
+    rows = _random_weights(seed=9, docs=120, terms=40, per_doc=5)
+    weights = spark.createDataFrame(rows, "doc_id long, term_id long, weight double")
+    model = LC.fit_corpus_lsi(weights, max_topics=10, block=8, iterations=6, broadcast_limit=0)
+    exact = _exact_sigma(rows)
+    assert np.max(np.abs(model.sigma - exact[:10]) / exact[:10]) < 1e-6
+    coords = LC.project_rows(model.rows, model, broadcast_limit=0).collect()
+    assert max(float(np.sum(np.square(r["vals"]))) for r in coords) <= 1 + 1e-6
+
+
 def test_distributed_solver_finds_full_rank_of_small_matrix(spark):
     rows = _random_weights(seed=3, docs=30, terms=12, per_doc=4)
     weights = spark.createDataFrame(rows, "doc_id long, term_id long, weight double")
