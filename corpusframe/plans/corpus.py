@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from corpusframe.operators import text as T
 from corpusframe.operators import weighting as W
+from corpusframe.operators.neighbours import top_similar
 from corpusframe.operators.ordering import dense_index
 from corpusframe.plans.text import sentence_docs
 from corpusframe.session import scratch_dir
@@ -74,6 +75,15 @@ def apply_tfidf_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _write(spark, weights, out_dir, "weights")
 
 
+def similar_documents_tfidf(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """``doc_id, rank, other_id, similarity``: each sentence's ``k`` nearest others by TF-IDF cosine.
+
+    The corpus-wide vectors have unit length, so the cosine is the dot product
+    over shared terms; the search is exact without comparing every pair.
+    """
+    return top_similar(corpus_weights(spark, tables_dir).select("doc_id", "term", "weight"), k=k)
+
+
 def top_terms_corpus(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` terms found in the most sentences: ``rank, term, df``.
 
