@@ -21,7 +21,7 @@ from corpusframe.llm.words import ALPHANUMERIC, Words, mix, slices, split_words
 from corpusframe.sources.tables import read_table
 
 #: Labelled documents of each class to learn from, and the bytes of text they may hold together.
-LEARNED_DOCUMENTS, LEARNED_BYTES = 800, 16_000_000
+LEARNED_DOCUMENTS, LEARNED_BYTES = 600, 4_000_000
 #: Documents with this score or more count as toxic.
 TOXIC_SCORE = 0.3
 
@@ -87,7 +87,8 @@ def _first_words(words: Words) -> np.ndarray:
 
 def _telling_features(features: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> set[int]:
     """Features that explain the toxic documents and hardly occur in clean ones."""
-    pairs = np.unique(np.stack([features.ravel(), np.tile(docs, len(features))]), axis=1)
+    pairs = np.unique(np.concatenate([docs << _BITS | f for f in features]))
+    pairs = np.stack([pairs & ((1 << _BITS) - 1), pairs >> _BITS])
     size, marked = 1 << _BITS, toxic[pairs[1]]
     # One more clean document than seen, so that a rare feature proves nothing.
     clean = (np.bincount(pairs[0][~marked], minlength=size) + 1) / max(1, (~toxic).sum())
@@ -133,20 +134,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Field:
 
     Takes ``doc_id, text`` and ``doc_id, toxic``; rows without a label or id are left out.
     """
-    texts = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").dropna(), "doc_id")
-    order = F.xxhash64("doc_id"), F.xxhash64("text")
-    chosen, left = [], LEARNED_BYTES
+    chosen, left = {}, LEARNED_BYTES
     for toxic in (1, 0):
-        sizes = (texts.filter(F.col("toxic") == toxic).select("doc_id", F.octet_length("text").alias("n"), *order)
-                 .dropna().orderBy(*order).limit(LEARNED_DOCUMENTS).collect())
+        order = F.xxhash64("doc_id"), F.col("doc_id")
+        rated = labels.filter(F.col("toxic") == toxic).select("doc_id").dropna().distinct().orderBy(*order)
+        ids = [r["doc_id"] for r in rated.limit(LEARNED_DOCUMENTS).collect()]
+        found = docs.filter(F.col("doc_id").isin(ids)).select("doc_id", F.octet_length("text").alias("n"), *order[:1])
         budget = left // (toxic + 1)
-        for row in sizes:
+        for row in sorted(found.dropna().collect(), key=lambda r: (r[2], r[0])):
             if row["n"] <= budget:
                 budget -= row["n"]
                 left -= row["n"]
-                chosen.append(row["doc_id"])
-    rows = texts.filter(F.col("doc_id").isin(chosen)).orderBy(*order).select("text", "toxic").collect() if chosen else []
-    return fit_field([r["text"] or "" for r in rows], [r["toxic"] == 1 for r in rows])
+                chosen[row["doc_id"]] = toxic == 1
+    rows = docs.filter(F.col("doc_id").isin(list(chosen))).select("doc_id", "text").dropna().collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    return fit_field([r["text"] for r in rows], [chosen[r["doc_id"]] for r in rows])
 
 
 def score_toxicity(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
