@@ -29,11 +29,11 @@ from corpusframe.llm.words import VISIBLE, mix, shingle_sets, slices, split_word
 from corpusframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Retained values that take part in runs, and those kept to estimate a similarity.
-LISTED, RETAINED = 32, 128
+#: Retained values that take part in runs, that give a first estimate, and that give a close one.
+LISTED, GLANCED, RETAINED = 32, 128, 256
 RUN = 3
-#: Classes of one block of a long list.
-BLOCK = 1024
+#: Classes of one block of a long list, and the values compared at once.
+BLOCK, VALUES = 512, 2048
 #: An estimate may fall this many standard deviations short before a pair is dropped.
 SLACK = 5.0
 
@@ -55,23 +55,28 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
 
 
+def _class_of(shingles: np.ndarray) -> int | None:
+    """A number that equal sets share; none for an empty set."""
+    if not len(shingles):
+        return None
+    return int(mix(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, texts in slices(batch.column(1)):
             sets = shingle_sets(split_words(texts, VISIBLE), SHINGLE_WORDS)
-            twins = [int(mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None
-                     for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(begin, len(texts)), pa.array(map(len, sets), pa.int64()), pa.array(twins, pa.int64()),
-                 _lists([s[:RETAINED] for s in sets]), _lists([_runs(s) for s in sets])],
-                ["id", "n_shingles", "twin", "sketch", "runs"])
+                [batch.column(0).slice(begin, len(texts)), pa.array(map(len, sets), pa.int64()),
+                 pa.array(map(_class_of, sets), pa.int64()), _lists([_runs(s) for s in sets])],
+                ["id", "n_shingles", "twin", "runs"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, texts in slices(batch.column(1)):
+        for _, texts in slices(batch.column(0)):
             sets = shingle_sets(split_words(texts, VISIBLE), SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), _lists(sets)], ["twin", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_class_of, sets), pa.int64()), _lists(sets)], ["twin", "shingles"])
 
 
 def _reach(similarity: float, size: Column) -> Column:
@@ -79,33 +84,53 @@ def _reach(similarity: float, size: Column) -> Column:
     return size * F.lit(similarity) - F.sqrt(size * F.lit(similarity * (1 - similarity))) * F.lit(SLACK)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes ``a, b`` whose whole sets are at least ``percent`` similar."""
-    def side(table: DataFrame, key: str, column: str) -> DataFrame:
-        return table.select(F.col("twin").alias(key), F.col(column).alias(f"of_{key}"))
+def _with_sides(pairs: DataFrame, sets: DataFrame, values) -> DataFrame:
+    for key in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("twin").alias(key), values.alias(f"of_{key}")), key)
+    return pairs
 
-    both = pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
-    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, RETAINED)
+
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` that the union of their first retained values does not rule out."""
+    both = _with_sides(pairs, sets, F.slice("shingles", 1, GLANCED))
+    # Retained values are the smallest as unsigned numbers; flipping the top bit gives them that order.
+    flipped = F.transform(F.array_union("of_a", "of_b"), lambda v: v.bitwiseXOR(F.lit(-(1 << 63))))
+    union = F.transform(F.slice(F.array_sort(flipped), 1, GLANCED), lambda v: v.bitwiseXOR(F.lit(-(1 << 63))))
     shared = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
-    near = both.filter(shared >= _reach(percent / 100, F.size(union))).select("a", "b")
-    whole = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    return both.filter(shared >= _reach(similarity, F.size(union))).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes ``a, b`` whose whole sets are at least ``percent`` similar."""
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (whole.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+    return (_with_sides(pairs, sets, F.col("shingles"))
+            .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
             .filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"))
 
 
 def _unconnected_pairs(similarity: float):
-    """Pairs within each list, sorted by list and block, that share enough retained values."""
-    def search(rows: list[tuple]) -> tuple[list[int], list[int]]:
+    """Pairs within each list, sorted by list and block, whose union sketch comes near the similarity."""
+    def search(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         twins, groups, sides = (np.array([r[i] for r in rows]) for i in (2, 3, 4))
-        sizes = np.array([len(r[5]) for r in rows])
-        values, codes = np.unique(np.concatenate([r[5] for r in rows]), return_inverse=True)
-        held = np.zeros((len(rows), len(values)), dtype=np.float32)
-        held[np.repeat(np.arange(len(rows)), sizes), codes] = 1
+        sketches = [r[5].view(np.uint64) for r in rows]
+        sizes, tops = np.array([len(s) for s in sketches]), np.array([s[-1] for s in sketches])
+        tops[sizes < RETAINED] = np.iinfo(np.uint64).max  # a set retained whole is known without end
         left, right = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
-        least = np.minimum(sizes[left][:, None], sizes[right][None, :])
-        enough = held[left] @ held[right].T >= similarity * least - SLACK * np.sqrt(similarity * (1 - similarity) * least)
-        enough &= groups[left][:, None] != groups[right][None, :]
+        values, codes, held = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(rows)), sizes)[held[codes] > 1]
+        codes = np.unique(codes[held[codes] > 1], return_inverse=True)[1]
+        shared = np.zeros((len(left), len(right)), dtype=np.float32)
+        for begin in range(0, int(codes.max(initial=-1)) + 1, VALUES):
+            part = (codes >= begin) & (codes < begin + VALUES)
+            block = np.zeros((len(rows), VALUES), dtype=np.float32)
+            block[owner[part], codes[part] - begin] = 1
+            shared += block[left] @ block[right].T
+        # Both sets are fully known up to the smaller of their largest retained values.
+        seen = np.array([np.searchsorted(s, tops, side="right") for s in sketches])
+        union = seen[np.ix_(left, right)] + seen[np.ix_(right, left)].T - shared
+        whole = (sizes[left] < RETAINED)[:, None] & (sizes[right] < RETAINED)[None, :]
+        slack = np.where(whole, 0, SLACK) * np.sqrt(similarity * (1 - similarity) * union)
+        enough = (shared >= similarity * union - slack - 1e-3) & (groups[left][:, None] != groups[right][None, :])
         i, j = np.nonzero(enough)
         a, b = twins[left[i]], twins[right[j]]
         return np.minimum(a, b), np.maximum(a, b)
@@ -134,7 +159,7 @@ def _unconnected_pairs(similarity: float):
     return run
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Likely pairs across the components that meet in a list."""
     placed = members.join(groups, F.col("twin") == F.col("node"), "left").select(
         "run", "twin", F.coalesce("component", "twin").alias("component"))
@@ -146,7 +171,7 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, simi
     rows = (placed.join(lists, "run").withColumn("i", block).withColumn("j", other)
             .select("run", (F.least("i", "j") * F.col("blocks") + F.greatest("i", "j")).alias("cell"), "twin", "component",
                     F.when(F.col("i") < F.col("j"), 1).when(F.col("i") > F.col("j"), 2).otherwise(0).alias("side"))
-            .join(sketches.select("twin", "sketch"), "twin")
+            .join(sets.select("twin", F.slice("shingles", 1, RETAINED).alias("sketch")), "twin")
             .select("run", "cell", "twin", "component", "side", "sketch"))
     return (rows.repartition("run", "cell").sortWithinPartitions("run", "cell")
             .mapInArrow(_unconnected_pairs(similarity), "a long, b long").distinct())
@@ -165,22 +190,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not 80 <= percent <= 100:
         raise ValueError("percent must lie between 80 and 100")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    base = stored(texts.mapInArrow(
-        _sketched, "id long, n_shingles long, twin long, sketch array<long>, runs array<long>"), "sketches")
-    # All rows of a class have the same sketch, so any one will do.
+    base = stored(texts.mapInArrow(_sketched, "id long, n_shingles long, twin long, runs array<long>"), "sketches")
     firsts = base.filter("twin is not null and id is not null").groupBy("twin").agg(F.min("id").alias("id"))
     runs = base.join(firsts, ["twin", "id"], "left_semi").select("twin", F.explode("runs").alias("run")).distinct()
     lists = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("twin").alias("first")).filter("n > 1").drop("n")
     members = stored(runs.join(lists, "run"), "lists")
-    listed = members.select("twin").distinct()
-    sketches = stored(base.join(firsts, ["twin", "id"], "left_semi").join(listed, "twin", "left_semi")
-                      .select("twin", "id", "sketch").dropDuplicates(["twin"]), "listed")
-    sets = stored(texts.join(sketches.select("id", "twin"), "id").select("twin", "text")
-                  .mapInArrow(_whole_sets, "twin long, shingles array<long>"), "sets")
+    # Rows of one id may differ in text, so the class is found again from the text.
+    listed = firsts.join(members.select("twin").distinct(), "twin", "left_semi").select("id")
+    sets = stored(texts.join(listed.distinct(), "id", "left_semi").select("text")
+                  .mapInArrow(_whole_sets, "twin long, shingles array<long>").dropDuplicates(["twin"]), "sets")
     starts = members.filter("twin != first").select(F.col("first").alias("a"), F.col("twin").alias("b")).distinct()
-    links = stored(_confirmed(starts, sketches, sets, percent), "links")
+    links = stored(_confirmed(_likely(starts, sets, percent / 100), sets, percent), "links")
     groups = connected_components(links, "a", "b")
-    rest = _confirmed(_open_pairs(members, groups, sketches, percent / 100), sketches, sets, percent)
+    rest = _confirmed(_open_pairs(members, groups, sets, percent / 100), sets, percent)
     groups = connected_components(links.union(rest), "a", "b")
     placed = firsts.join(groups, F.col("twin") == F.col("node"), "left").select(
         "twin", "id", F.coalesce("component", "twin").alias("component"))
