@@ -2,7 +2,7 @@
 
 Balanced label propagation: documents start on shards dealt by a hash.  In every
 round a join shows each document where its linked neighbours are, and it moves
-to the shard that holds most of them if that shard has room.  Then all documents
+to the shard with room that holds most of them.  Then all documents
 are lined up by shard and link and the line is cut into equal parts, so sizes
 come out even and at most one group of links is cut at each border.
 """
@@ -17,7 +17,7 @@ from corpusframe.operators.ordering import dense_index
 from corpusframe.sources.tables import read_table
 
 SHARDS = 16
-ROUNDS = 4
+ROUNDS = 8
 #: A shard may hold this share more than its even part while documents still move; the final cut evens it out.
 SLACK = 1.0
 
@@ -34,9 +34,12 @@ def propagate(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> Da
         loads = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}  # one row per shard
         room = sum(loads.values()) * (1 + SLACK) / shards
         counts = placed.filter("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+        # Where most of a group is, among the shards that have room.
+        roomy = F.col("shard").isin([s for s in range(shards) if loads.get(s, 0) < room])
+        best = F.struct(roomy, "n", "shard")
         wishes = counts.groupBy("link").agg(
-            F.max_by("shard", F.struct("n", "shard")).alias("to"), F.sum("n").alias("all"), F.max("n").alias("there")
-        ).withColumn("moving", F.col("all") - F.col("there")).filter("moving > 0")
+            F.max_by("shard", best).alias("to"), F.max_by("n", best).alias("there"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("parts")
+        ).filter("parts > 1").withColumn("moving", F.col("all") - F.col("there"))
         wishes = stored(wishes.select("link", "to", "moving"), "wishes")
         inflow = {r["to"]: r["n"] for r in wishes.groupBy("to").agg(F.sum("moving").alias("n")).collect()}
         if not inflow:
