@@ -108,6 +108,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"))
 
 
+def _spanning(a: np.ndarray, b: np.ndarray, size: int) -> tuple[list[int], np.ndarray]:
+    """Positions of links that join all that the links ``a, b`` join, and each node's part."""
+    root, chosen = list(range(size)), []
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        x, y = find(x), find(y)
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            chosen.append(i)
+    return chosen, np.array([find(x) for x in range(size)])
+
+
 def _unconnected_pairs(similarity: float):
     """Pairs within each list, sorted by list and block, whose union sketch comes near the similarity."""
     def search(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +149,13 @@ def _unconnected_pairs(similarity: float):
         whole = (sizes[left] < RETAINED)[:, None] & (sizes[right] < RETAINED)[None, :]
         slack = np.where(whole, 0, SLACK) * np.sqrt(similarity * (1 - similarity) * union)
         enough = (shared >= similarity * union - slack - 1e-3) & (groups[left][:, None] != groups[right][None, :])
-        i, j = np.nonzero(enough)
-        a, b = twins[left[i]], twins[right[j]]
+        # Of pairs known for certain, a tree that joins the same classes is enough.
+        i, j = np.nonzero(enough & whole)
+        tree = _spanning(left[i], right[j], len(rows))
+        joined = tree[1]
+        k, l = np.nonzero(enough & ~whole & (joined[left][:, None] != joined[right][None, :]))
+        a = twins[np.concatenate([left[i][tree[0]], left[k]])]
+        b = twins[np.concatenate([right[j][tree[0]], right[l]])]
         return np.minimum(a, b), np.maximum(a, b)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
