@@ -38,9 +38,13 @@ def _stem_udf(tokens: pd.Series) -> pd.Series:
     return stem_series(tokens)
 
 
+#: Marked so that the optimizer does not copy the stemmer into filters and run it twice.
+_STEM = _stem_udf.asNondeterministic()
+
+
 def stem_tokens(token: Column) -> Column:
     """Porter stem of every token in a column (null stays null)."""
-    return _stem_udf(token)
+    return _STEM(token)
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

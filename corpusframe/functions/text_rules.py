@@ -57,11 +57,13 @@ TOKENIZER_RULES: list[tuple[str, str]] = [
     (r"(?<=[^.])\.(?=['\"\])}>]*(?:" + _WS + r"|\z))", " ."),
     # Clitics and a trailing apostrophe split off at the end of a token.
     (r"(?i)(?<=[^'" + WHITESPACE_CLASS[1:-1] + r"])('s|'m|'d|'ll|'re|'ve|n't|')(?=" + _WS + r"|\z)", " $1"),
-    # Fused words split in two.
+    # Fused words split in two, and off whatever adjoins them.
     (
-        r"(?i)(?<!" + _WORD + r")(?:(can)(not)|(gon)(na)|(got)(ta)|(wan)(na)|(gim)(me)|(lem)(me))(?!" + _WORD + r")",
-        "$1$3$5$7$9$11 $2$4$6$8$10$12",
+        r"(?i)(?<!" + _WORD + r")(?:(can)(not)|(gon)(na)|(got)(ta)|(gim)(me)|(lem)(me))(?!" + _WORD + r")",
+        " $1$3$5$7$9 $2$4$6$8$10 ",
     ),
+    # This one only at the end of a token.
+    (r"(?i)(?<!" + _WORD + r")(wan)(na)(?=" + _WS + r"|\z)", " $1 $2"),
 ]
 
 

@@ -113,3 +113,12 @@ def test_score_and_token_plans_stay_in_the_jvm(spark, sf001):
     for df in (scores.score_summary(spark, sf001), P.tokenize_corpus(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_fused_words_and_final_periods(spark):
+    from corpusframe.functions.text_rules import treebank_tokens
+
+    expected = {"gonna-be": ["gon", "na", "-be"], "I cannot.": ["I", "can", "not", "."], "wanna-be": ["wanna-be"],
+                "wanna": ["wan", "na"], "U.S..": ["U.S.."], "the end.": ["the", "end", "."]}
+    rows = spark.createDataFrame([(t,) for t in expected], "text string").select("text", treebank_tokens(F.col("text")).alias("tokens"))
+    assert {r["text"]: r["tokens"] for r in rows.collect()} == expected
