@@ -30,7 +30,7 @@ from corpusframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Retained values that take part in runs, that give a first estimate, and that give a close one.
-LISTED, GLANCED, RETAINED = 32, 128, 256
+LISTED, GLANCED, RETAINED = 32, 128, 1024
 RUN = 3
 #: Classes of one block of a long list, and the values compared at once.
 BLOCK, VALUES = 512, 2048
