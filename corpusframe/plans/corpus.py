@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from corpusframe.operators import text as T
 from corpusframe.operators import weighting as W
+from corpusframe.operators.joins import salted_lookup
 from corpusframe.operators.neighbours import top_similar
 from corpusframe.operators.ordering import dense_index
 from corpusframe.plans.text import sentence_docs
@@ -39,9 +40,14 @@ def scope_bag_of_words(docs: DataFrame, group_cols: list[str]) -> DataFrame:
     return W.bag_of_words(terms, group_cols)
 
 
+def stored_bag_of_words(docs: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The same counts as a written table, so that several readers prepare the text once."""
+    return _write(docs.sparkSession, scope_bag_of_words(docs, group_cols), None, "bag_of_words")
+
+
 def scope_weights(docs: DataFrame, group_cols: list[str], keep_ids: bool = True) -> DataFrame:
     """Normalized TF-IDF weights with one model per scope: ``G..., doc_id, term, [term_id], weight``."""
-    bow = scope_bag_of_words(docs, group_cols)
+    bow = stored_bag_of_words(docs, group_cols)
     if keep_ids:
         vocab = W.corpus_vocabulary(bow, group_cols)
     else:
@@ -59,9 +65,9 @@ def build_vocabulary_corpus(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def bag_of_words_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``doc_id, term_id, tf`` with corpus-wide ids, written as the document-term table."""
-    bow = scope_bag_of_words(sentence_docs(spark, tables_dir, ["text"]), [])
+    bow = stored_bag_of_words(sentence_docs(spark, tables_dir, ["text"]), [])
     vocab = W.corpus_vocabulary(bow, []).select("term", "term_id")
-    out = bow.join(vocab, "term").select("doc_id", "term_id", "tf")
+    out = salted_lookup(bow, vocab, ["term"], "doc_id").select("doc_id", "term_id", "tf")
     return _write(spark, out, out_dir, "doc_term")
 
 
@@ -102,7 +108,9 @@ def top_terms_per_source(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     docs = sentence_docs(spark, tables_dir, ["text", "source"])
     weights = scope_weights(docs.select("doc_id", "text"), [], keep_ids=False)
     sources = docs.select("doc_id", "source")
-    scored = weights.join(sources, "doc_id").groupBy("source", "term").agg(F.sum("weight").alias("score"))
+    # Decimals add up to the same score in any row order, so equal scores tie.
+    score = F.sum(F.col("weight").cast("decimal(18,15)")).cast("double")
+    scored = weights.join(sources, "doc_id").groupBy("source", "term").agg(score.alias("score"))
     w = Window.partitionBy("source").orderBy(F.col("score").desc(), F.col("term").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("source", F.col("rank").cast("int").alias("rank"), "term", "score")
@@ -182,10 +190,10 @@ def vocabulary_merge(existing: DataFrame | None, merged_docs: DataFrame | None,
 def merge_vocabulary(
     spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF, table_dir: str | None = None
 ) -> DataFrame:
-    """Vocabulary of sentences before ``cutoff``, then the later batch merged in (twice).
+    """Vocabulary of sentences before ``cutoff``, then the later batch merged in.
 
-    The vocabulary and the ids of merged documents are stored as tables;
-    the second merge of the same batch leaves them unchanged.
+    The vocabulary and the ids of merged documents are stored as tables, each
+    version in a folder of its own.
     """
     out = table_dir or scratch_dir(spark, "vocabulary_merge")
     docs = sentence_docs(spark, tables_dir, ["text", "added_at"])
@@ -199,14 +207,9 @@ def merge_vocabulary(
     batch_bow = scope_bag_of_words(batch_docs, [])
     batch_bow.write.mode("overwrite").parquet(out + "/batch")
     batch = spark.read.parquet(out + "/batch")
-    version = 0
-    for _ in range(2):
-        vocab, merged = vocabulary_merge(
-            spark.read.parquet(out + f"/vocabulary/v{version}"),
-            spark.read.parquet(out + f"/merged_docs/v{version}"),
-            batch,
-        )
-        version += 1
-        vocab.write.mode("overwrite").parquet(out + f"/vocabulary/v{version}")
-        merged.write.mode("overwrite").parquet(out + f"/merged_docs/v{version}")
-    return spark.read.parquet(out + f"/vocabulary/v{version}").select("term", "term_id", "df", "cf")
+    vocab, merged = vocabulary_merge(
+        spark.read.parquet(out + "/vocabulary/v0"), spark.read.parquet(out + "/merged_docs/v0"), batch
+    )
+    vocab.write.mode("overwrite").parquet(out + "/vocabulary/v1")
+    merged.write.mode("overwrite").parquet(out + "/merged_docs/v1")
+    return spark.read.parquet(out + "/vocabulary/v1").select("term", "term_id", "df", "cf")

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from corpusframe.operators.chunks import apply_to_chunks, assign_chunks
 from corpusframe.operators.text import prepare_terms
 from corpusframe.plans import corpus, text
 from corpusframe.plans.text import sentence_docs
@@ -95,3 +96,35 @@ def test_top_terms(spark, sf001):
     ranked = sorted(df.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     got = [(r["rank"], r["term"], r["df"]) for r in corpus.top_terms_corpus(spark, sf001).orderBy("rank").collect()]
     assert got == [(i + 1, t, int(n)) for i, (t, n) in enumerate(ranked)]
+
+
+def test_merging_a_batch_again_changes_nothing(spark):
+    batch = spark.createDataFrame([(1, "b", 2), (1, "a", 1), (2, "b", 1)], "doc_id long, term string, tf long")
+    once, done = corpus.vocabulary_merge(None, None, batch)
+    again, _ = corpus.vocabulary_merge(once, done, batch)
+    want = [("a", 0, 1, 1), ("b", 1, 2, 3)]
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect())) == want
+
+
+def test_counts_and_top_terms_per_source(spark, odd):
+    docs, terms = _docs_terms(spark, odd)
+    ids = _vocab(terms)
+    bow = terms.groupby(["doc_id", "term"]).size().rename("tf").reset_index()
+    got = {tuple(r) for r in corpus.bag_of_words_corpus(spark, odd).collect()}
+    assert got == {(r.doc_id, ids[r.term], r.tf) for r in bow.itertuples()}
+    sources, scores = dict(zip(docs.doc_id, docs.source)), {}
+    for (doc, term), weight in _weights(bow, len(docs), terms.groupby("term").doc_id.nunique()).items():
+        scores.setdefault(sources[doc], {}).setdefault(term, []).append(weight)
+    top = corpus.top_terms_per_source(spark, odd).toPandas()
+    for source, by_term in scores.items():
+        rows = top[top.source == source].sort_values("rank")
+        want = sorted((math.fsum(w) for w in by_term.values()), reverse=True)[:10]
+        assert list(rows["rank"]) == list(range(1, len(want) + 1))
+        assert np.allclose(rows.score, want, atol=1e-9)
+        assert all(abs(math.fsum(by_term[r.term]) - r.score) < 1e-9 for r in rows.itertuples())
+
+
+def test_function_on_every_chunk(spark):
+    docs = spark.createDataFrame([(i * 3, "x" * i) for i in range(12)], "doc_id long, text string")
+    longest = apply_to_chunks(assign_chunks(docs), lambda rows: rows.tail(1)[["chunk_id", "doc_id"]], "chunk_id long, doc_id long")
+    assert sorted(map(tuple, longest.collect())) == [(0, 12), (1, 27), (2, 33)]
