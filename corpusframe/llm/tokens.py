@@ -23,6 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusframe.llm.graph import stored
 from corpusframe.llm.lexicon import Lexicon, compile_lexicon
 from corpusframe.llm.words import slices
 from corpusframe.sources.tables import read_table
@@ -171,10 +172,22 @@ def default_vocabulary() -> str:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", count: int = LEXICON_WORDS, between: str = r"\s+") -> list[str]:
-    """The ``count`` most frequent words of all texts, split at a pattern; equal counts in word order."""
+    """The most frequent words of all texts, split at a pattern, ``count`` at most.
+
+    Words of equal frequency are taken or left together.  So the frequencies
+    alone settle the cut, and only the chosen words reach the driver.
+    """
     words = docs.select(F.explode(F.split(text_col, between)).alias("word")).groupBy("word").count()
-    top = words.filter(F.length("word").between(1, LISTED_LENGTH)).orderBy(F.desc("count"), "word").limit(count)
-    return [r["word"] for r in top.collect()]
+    words = stored(words.filter(F.length("word").between(1, LISTED_LENGTH)), "word_counts")
+    least, room = None, count
+    for row in words.groupBy("count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).limit(count).collect():
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["count"]
+    if least is None:
+        return []
+    return [r["word"] for r in words.filter(F.col("count") >= least).orderBy(F.desc("count"), "word").collect()]
 
 
 def ship_lexicon(spark: SparkSession, codec: Codec, words: list[str]) -> str:
