@@ -18,6 +18,9 @@ from corpusframe.llm.tokens import default_vocabulary, encode_documents
 from corpusframe.llm.toxicity import TOXIC_SCORE, learn_toxicity, score_toxicity
 from corpusframe.sources.tables import read_table
 
+#: Shared shingles, in percent, from which two documents count as copies.
+SIMILAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents below the toxic score, by a tagger learned from the labelled ones."""
@@ -27,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    extra = near_duplicates(docs).filter("not kept").select("doc_id")
+    extra = near_duplicates(docs, percent=SIMILAR_PERCENT).filter("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
