@@ -28,17 +28,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return score_toxicity(docs, field).filter(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Store the rows with a key of their own, ``_row``, because ids can be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    extra = near_duplicates(docs, percent=SIMILAR_PERCENT).filter("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id, or any if no id is known."""
+    rows = _keyed(docs)
+    groups = near_duplicates(rows, "_row", percent=SIMILAR_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    hit = found.filter(F.size("spans") > 0).select(F.col("id").alias("doc_id"))
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    found = find_benchmark_passages(rows, read_table(spark, tables_dir, "benchmark"), "_row")
+    hit = found.filter(F.size("spans") > 0).select(F.col("id").alias("_row"))
+    return rows.join(hit, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
