@@ -40,19 +40,30 @@ def site_rule(name: str, verdict: str) -> Rule:
 
 
 def phrase_rule(phrase: str, verdict: str = "block") -> Rule:
-    """A rule that fits wherever these hyphenated words stand in host or path."""
-    return Rule(phrase, verdict, rf"(?s:.*)(?<![A-Za-z0-9]){re.escape(phrase)}(?![A-Za-z0-9])",
-                tuple(re.findall(_WORD, phrase)), False)
+    """A rule that fits wherever these whole words stand together in host or path, in any letter case."""
+    words = tuple(re.findall(_WORD, phrase))
+    return Rule(phrase, verdict, rf"(?s:.*)(?<![A-Za-z0-9])(?ai:{'[-_.+]+'.join(words)})(?![A-Za-z0-9])", words, False)
 
 
 SITE_RULES = (
     site_rule("net/", "block"), site_rule("example.net/en/", "allow"),
     site_rule("example.com/de/", "block"), site_rule("org/fr/", "allow"),
 )
-#: Names under which spam is sold.
-SPAM_PHRASES = ("cheap-pills", "spam-farm", "online-casino", "free-money", "payday-loans", "replica-watches",
-                "adult-cams", "miracle-diet", "crypto-doubler", "essay-mill")
-RULES = (*SITE_RULES, *map(phrase_rule, SPAM_PHRASES))
+#: Words that mark gambling, pills, adult content, loans or advertising wherever they stand.
+SPAM_WORDS = tuple("""
+    casino casinos bets betting gambling jackpot jackpots poker roulette blackjack baccarat sportsbook sportsbooks bookmaker
+    bookmakers pill pills viagra cialis levitra tramadol xanax phentermine valium ambien adult porn porno pornos xxx nudes
+    escort escorts hentai milf camgirl camgirls webcams payday ads adserver adservers advert adverts adclick popunder
+    popunders clickbait warez keygen keygens
+""".split())
+#: Words that do so only together.
+SPAM_PHRASES = (
+    "spam-farm", "link-farm", "free-money", "easy-money", "fast-cash", "quick-cash", "free-spins", "slot-machines", "online-slots",
+    "quick-loans", "instant-loans", "replica-watches", "replica-bags", "fake-watches", "live-cams", "sex-cams", "free-sex",
+    "hot-singles", "miracle-diet", "miracle-cure", "diet-pills", "crypto-doubler", "bitcoin-doubler", "essay-mill",
+    "buy-essays", "buy-followers", "buy-backlinks", "cheap-meds", "online-pharmacy",
+)
+RULES = (*SITE_RULES, *map(phrase_rule, SPAM_WORDS + SPAM_PHRASES))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -73,13 +84,13 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str =
     """
     host, path = url_parts(F.col(url_col))
     parted = pages.withColumns({"host": host, "path": path})
-    wanted = sorted({w for r in rules for w in r.words})
+    wanted = sorted({w.lower() for r in rules for w in r.words})
     held = parted.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.concat("host", "path"), F.lit(f"({_WORD})")))).alias("word")).filter(F.col("word").isin(wanted))
+        F.lower(F.concat("host", "path")), F.lit(f"({_WORD})")))).alias("word")).filter(F.col("word").isin(wanted))
     counts = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # words of rules only
     filed = defaultdict(list)
     for rule in rules:
-        filed[min(rule.words, key=lambda w: (counts.get(w, 0), w))].append(rule[:])
+        filed[min(map(str.lower, rule.words), key=lambda w: (counts.get(w, 0), w))].append(rule[:])
     filed = dict(filed)
 
     @F.pandas_udf("rule string, phrase string, verdict string")
@@ -89,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str =
         index = {w: [(re.compile(r[2]), r) for r in found] for w, found in filed.items()}
         rows = []
         for url in whole:
-            fits = [r for w in set(re.findall(_WORD, url)) & index.keys() for p, r in index[w] if p.match(url)]
+            fits = [r for w in {w.lower() for w in re.findall(_WORD, url)} & index.keys() for p, r in index[w] if p.match(url)]
             sites = sorted((-len(r[0]), r[0], r[1]) for r in fits if r[4])
             phrases = sorted((r[1] != "block", r[0], r[1]) for r in fits if not r[4])
             verdict = sites[0][2] if sites else phrases[0][2] if phrases else "allow"
