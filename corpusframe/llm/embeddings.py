@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found in small-world graphs.
 
 The vectors are dealt into shards, each small enough for one task.  A shard
-builds its graph and answers every vector.  A brute-force audit of a few queries
-widens the search until the graph finds what it should.  Links are confirmed by
+builds its graph and answers every vector.  A brute-force audit widens the search
+until the graph finds what it should.  Links are confirmed by
 their cosine in double precision.
 """
 
@@ -22,8 +22,8 @@ from corpusframe.sources.tables import read_table
 SIMILARITY = 0.9
 #: Vectors of one shard, and the fewest shards, so that small tables use several tasks too.
 SHARD_ROWS, LEAST_SHARDS = 100_000, 12
-#: Queries of an audit, the share of links it must find, and the first beam.
-AUDITED, RECALL, BEAM = 200, 0.99, 32
+#: Links that an audit checks, the most queries it draws for them, the share it must find, and the first beam.
+AUDITED, MOST_QUERIES, RECALL, BEAM = 1000, 2000, 0.99, 32
 #: Single precision may place a cosine this far off.
 _MARGIN = 1e-5
 _TOGETHER = 500
@@ -36,11 +36,36 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _audited_beam(graph: ProximityGraph, similarity: float) -> int:
-    """The smallest beam tried that finds enough of the links of some of the shard's own vectors."""
-    queries = graph.vectors[:AUDITED]
-    links = int((queries @ graph.vectors.T >= similarity).sum())
-    beam = BEAM
-    while beam < len(graph.vectors) and len(graph.within(queries, similarity, beam)[0]) < RECALL * links:
+    """The smallest beam tried that finds enough links of the shard's own vectors to others.
+
+    Vectors of upper layers are easy to reach, so only the rest is asked, in
+    random order, until ``AUDITED`` links are checked.  Where links are too rare
+    for that, another vector as near as the nearest must be found for each query as well.
+    """
+    size = len(graph.vectors)
+    drawn = np.random.default_rng(0).permutation(np.arange(graph.upper, size))[:MOST_QUERIES]
+    asked, links, nearest = 0, 0, []
+    while asked < len(drawn) and links < AUDITED:
+        some = drawn[asked:asked + _TOGETHER]
+        near = graph.vectors[some] @ graph.vectors.T
+        near[np.arange(len(some)), some] = -np.inf
+        links += int((near >= similarity).sum())
+        nearest.append(near.max(axis=1))
+        asked += len(some)
+    drawn, beam = drawn[:asked], BEAM
+    queries = graph.vectors[drawn]
+
+    def enough() -> bool:
+        query, found = graph.within(queries, similarity - _MARGIN, beam)
+        if (found != drawn[query]).sum() < RECALL * links:
+            return False
+        if links >= AUDITED:
+            return True
+        ids, near = graph.nearest(queries, beam)
+        best = np.where(ids == drawn[:, None], -np.inf, near).max(axis=1)
+        return (best >= np.concatenate(nearest) - _MARGIN).mean() >= RECALL
+
+    while beam < size and not enough():
         beam *= 2
     return beam
 

@@ -27,6 +27,8 @@ class ProximityGraph:
         sizes = [len(vectors)]
         while sizes[-1] > _TOP:
             sizes.append(-(-sizes[-1] // _THINNING))
+        #: Vectors before this one also lie in upper layers, where searches start.
+        self.upper = sizes[1] if len(sizes) > 1 else 0
         self._layers: list[np.ndarray] = []
         for size in reversed(sizes):
             self._layers.append(self._linked(size))
@@ -124,6 +126,10 @@ class ProximityGraph:
             followed[going] = np.take_along_axis(np.hstack([followed[going], np.zeros(met.shape, bool)]), best, 1) | (near[going] == -np.inf)
         return np.where(near > -np.inf, ids, -1), near
 
+    def nearest(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and similarities of the ``width`` best vectors met for every query; -1 fills up."""
+        return self._walk(self._layers[-1], queries, self._entries(queries), min(width, len(self.vectors)))
+
     def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """``query, vector`` index pairs found with at least this similarity.
 
