@@ -42,6 +42,16 @@ TEMPLATES = {
                 "associated documentation files, to deal in the Software without restriction",
     "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                 "provided that the following conditions are met",
+    "Apache-text": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License",
+    # The GPL headers differ in few words, so only the part around these words is asked for.
+    "GPL-text": "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL-text": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL-text": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "ISC-text": "distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+                "copyright notice and this permission notice appear in all copies",
+    "All-rights-reserved": "All rights reserved",
 }
 
 
@@ -72,23 +82,32 @@ def _bands(shingles: np.ndarray, length: int, count: int) -> Iterator[np.ndarray
 
 
 def _shingles(texts: pa.Array) -> tuple:
+    """The words, their shingle hashes, and the hashes of shorter windows by length."""
     words = split_words(texts, ALPHANUMERIC)
-    *_, (length, hashes) = window_hashes(words, SHINGLE_WORDS) if len(words.start) else ((0, words.hashes),)
-    return words, hashes if length == SHINGLE_WORDS else hashes[:0]
+    windows = dict(window_hashes(words, SHINGLE_WORDS))
+    return words, windows.pop(SHINGLE_WORDS, words.hashes[:0]), windows
 
 
 def _scan(templates: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, filed, wanted = bands_needed(), defaultdict(lambda: defaultdict(set)), {}
+        count, filed, wanted, brief = bands_needed(), defaultdict(lambda: defaultdict(set)), {}, []
         for name, text in templates.items():
-            _, hashes = _shingles(pa.array([text]))
+            _, hashes, shorter = _shingles(pa.array([text]))
+            if not len(hashes):  # one shingle, the whole word sequence
+                brief.append((name, max(shorter), shorter[max(shorter)][0]))
+                continue
             wanted[name] = np.unique(hashes)
             for band, keys in enumerate(_bands(hashes, len(hashes), count)):
                 filed[len(hashes)][band, int(keys[0])].add(name)
         for batch in batches:
             for begin, texts in slices(batch.column(1)):
-                words, hashes = _shingles(texts)
+                words, hashes, shorter = _shingles(texts)
                 found = [set() for _ in range(len(texts))]
+                for name, length, key in brief:
+                    at = np.flatnonzero(shorter.get(length, hashes[:0]) == key)
+                    rows = np.searchsorted(words.first, at, side="right") - 1
+                    for row in np.unique(rows[at + length <= words.first[rows + 1]]):
+                        found[row].add(name)
                 for length, keys_filed in filed.items():
                     if len(hashes) < length:
                         continue
@@ -113,10 +132,10 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
 
     Words are runs of ASCII letters, digits and non-ASCII characters in lower
     case, so punctuation and line breaks inside a notice do not matter.
-    Templates need five words or more.  Null and empty texts hold no notice.
+    Templates of one to four words must occur whole.  Null and empty texts hold no notice.
     """
-    if any(len(split_words(pa.array([t]), ALPHANUMERIC).start) < SHINGLE_WORDS for t in templates.values()):
-        raise ValueError(f"templates need {SHINGLE_WORDS} words")
+    if not all(len(split_words(pa.array([t]), ALPHANUMERIC).start) for t in templates.values()):
+        raise ValueError("templates need words")
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(_scan(templates), f"id {chosen.dtypes[0][1]}, licenses array<string>").withColumnRenamed("id", id_col)
 
