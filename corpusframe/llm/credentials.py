@@ -30,7 +30,9 @@ GUESS_COST = 10.0
 LONGEST_PART = 24
 
 _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_CONTEXT = r"""(?:passw(?:or)?d|passphrase|pass|pwd|secret|token|auth|credentials?|key)["']?\s{0,3}[:=]\s{0,3}["']?([^\s"'<>]{6,})"""
+#: Aligned settings have long gaps; giving nothing back keeps the search linear.
+_GAP = r"\s{0,3}+[ \t]*+"
+_CONTEXT = rf"""(?:passw(?:or)?d|passphrase|pass|pwd|secret|token|auth|credentials?|key)["']?{_GAP}[:=]{_GAP}["']?([^\s"'<>]{{6,}})"""
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 KINDS = ("assign", "access", "hex", "guess")
 
