@@ -109,9 +109,11 @@ def _scan(templates: dict[str, str]):
                     for row in np.unique(rows[at + length <= words.first[rows + 1]]):
                         found[row].add(name)
                 for length, keys_filed in filed.items():
-                    if len(hashes) < length:
+                    if not len(hashes):
                         continue
-                    for band, keys in enumerate(_bands(hashes, length, count)):
+                    # Filled up, so that a window also starts at the last shingles of the slice.
+                    filled = np.append(hashes, np.zeros(length - 1, dtype=np.uint64))
+                    for band, keys in enumerate(_bands(filled, length, count)):
                         known = [k for b, k in keys_filed if b == band]
                         for i in np.flatnonzero(np.isin(keys, np.array(known, dtype=np.uint64))):
                             row = int(np.searchsorted(words.first, i, side="right")) - 1
