@@ -94,8 +94,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.
         begin = stop
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Lower A-Z, split every row into maximal runs of ``word_bytes`` and hash each run."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:
+    """Lower A-Z unless told not to, split every row into maximal runs of ``word_bytes`` and hash each run."""
     wide = pa.types.is_large_string(texts.type)
     _, offsets, raw = texts.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64 if wide else np.int32)
@@ -104,7 +104,8 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     if not size:
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, np.uint8), none, none, none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64))
-    data = _LOWER[np.frombuffer(raw, dtype=np.uint8)[bounds[0]:bounds[-1]]]
+    data = np.frombuffer(raw, dtype=np.uint8)[bounds[0]:bounds[-1]]
+    data = _LOWER[data] if lower else data
     bounds -= bounds[0]
     inside = word_bytes[data]
     edge = np.zeros(size + 1, dtype=bool)
