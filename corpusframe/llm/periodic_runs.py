@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from corpusframe.llm.graph import stored
 from corpusframe.llm.words import VISIBLE, Words, mix, slices, split_words
 
-#: Texts of more bytes are cut into tiles that any task can take; shorter ones are one tile.
+#: Texts of more bytes are cut into tiles that any task can take; shorter ones are one tile, solved where it is read.
 TILE_BYTES = 1 << 16
 #: Words of the smallest tiles; they are solved for periods below an eighth of that.
 TILE_WORDS = 1 << 13
@@ -151,6 +151,24 @@ def _joined(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[inside]))
 
 
+def _solve_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs and collapsed text of rows that are one tile, where nothing is left to stitch."""
+    for batch in batches:
+        for begin, texts in slices(batch.column(1)):
+            words = split_words(texts, VISIBLE, lower=False)
+            found = _matches(words, np.tile([0, _ALL_OCTAVES], (len(texts), 1)))
+            length = found[:, 1] + found[:, 2] - found[:, 0]
+            kept = (length >= LEAST_REPEATS * found[:, 2]) & (length >= LEAST_WORDS)
+            left, period, length = found[kept, 0], found[kept, 2], length[kept]
+            order = np.lexsort((length, period, left))
+            left, period, length = left[order], period[order], length[order]
+            text = np.searchsorted(words.first, left, side="right") - 1
+            fields = pa.StructArray.from_arrays([pa.array(a) for a in (left - words.first[text], period, length)], ["start", "period", "length"])
+            runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), fields)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(begin, len(texts)), runs, _joined(texts, runs).cast(pa.string())], ["id", "runs", "collapsed"])
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, texts in slices(batch.column(1)):
@@ -172,18 +190,20 @@ def find_periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Words are compared by 64-bit hashes, within one text only.  The text itself is
     shuffled only where it is longer than ``tile_bytes``.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-        F.xxhash64("id", "text").alias(_KEY[0]), F.xxhash64(F.lit(1), "text", "id").alias(_KEY[1]), "id", "text")
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    kind = f"id {rows.schema['id'].dataType.simpleString()}, runs array<struct<start:long,period:long,length:long>>, collapsed string"
     is_long = F.octet_length("text") > tile_bytes
-    tile = f"{_KEY[0]} long, {_KEY[1]} long, start long, low long, high long, text string"
-    whole = keyed.filter(~is_long).select(*_KEY, *(F.lit(x).cast("long").alias(n) for n, x in (("start", 0), ("low", 0), ("high", _ALL_OCTAVES))), "text")
-    cut = keyed.filter(is_long).select(*_KEY, "text").mapInArrow(_tiles, tile).repartition(*_KEY, "start")
-    matches = whole.union(cut).mapInArrow(_solve, f"{_KEY[0]} long, {_KEY[1]} long, left long, right long, period long")
-    runs = stored(_whole_runs(matches), "runs")
-    kind = f"id {keyed.schema['id'].dataType.simpleString()}, runs array<struct<start:long,period:long,length:long>>, collapsed string"
-    done = keyed.join(runs, _KEY, "left").select("id", "text", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"))
-    return done.mapInArrow(_collapse, kind).withColumnRenamed("id", id_col)
+    short = rows.filter(~is_long).mapInArrow(_solve_whole, kind)
+
+    # Equal rows share a key; they have the same runs.
+    keyed = rows.filter(is_long).select(
+        F.xxhash64("id", "text").alias(_KEY[0]), F.xxhash64(F.lit(1), "text", "id").alias(_KEY[1]), "id", "text")
+    keys = f"{_KEY[0]} long, {_KEY[1]} long"
+    tiles = keyed.select(*_KEY, "text").mapInArrow(_tiles, f"{keys}, start long, low long, high long, text string").repartition(*_KEY, "start")
+    runs = stored(_whole_runs(tiles.mapInArrow(_solve, f"{keys}, left long, right long, period long")), "runs")
+    found = F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs")
+    long = keyed.join(runs, _KEY, "left").select("id", "text", found).mapInArrow(_collapse, kind)
+    return short.union(long).withColumnRenamed("id", id_col)
 
 
 def longest_lasting(runs: Column) -> Column:
