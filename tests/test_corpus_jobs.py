@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from corpusframe.operators.chunks import apply_to_chunks, assign_chunks
+from corpusframe.operators.chunks import assign_chunks, map_chunks
 from corpusframe.operators.text import prepare_terms
 from corpusframe.plans import corpus, text
 from corpusframe.plans.text import sentence_docs
@@ -125,6 +125,8 @@ def test_counts_and_top_terms_per_source(spark, odd):
 
 
 def test_function_on_every_chunk(spark):
-    docs = spark.createDataFrame([(i * 3, "x" * i) for i in range(12)], "doc_id long, text string")
-    longest = apply_to_chunks(assign_chunks(docs), lambda rows: rows.tail(1)[["chunk_id", "doc_id"]], "chunk_id long, doc_id long")
-    assert sorted(map(tuple, longest.collect())) == [(0, 12), (1, 27), (2, 33)]
+    docs = spark.createDataFrame([(i * 3, None if i == 2 else "x" * i) for i in range(12)], "doc_id long, text string")
+    chunks = assign_chunks(docs)
+    longest = map_chunks(chunks, lambda texts: [(len(texts), max(texts, key=len))] * (len(texts) - 3), "n int, `the text` string")
+    assert sorted(map(tuple, longest.collect())) == [(0, 5, "xxxx")] * 2 + [(1, 5, "x" * 9)] * 2
+    assert map_chunks(chunks, lambda texts: [], "a array<double>").count() == 0
