@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusframe.functions.stemming import stem_tokens
+from corpusframe.functions.stemming import stem_token_arrays, stem_tokens
 from corpusframe.functions.text_rules import default_exclusions, strip_ascii_punctuation, treebank_tokens
 
 
@@ -77,18 +77,23 @@ def stem_dictionary(stripped: DataFrame) -> DataFrame:
     return counts.select("token", stem_tokens(F.col("token")).alias("stem"), "occurrences")
 
 
+def is_term(stem: Column) -> Column:
+    """Whether a stem is none of the words that preparation removes."""
+    return ~stem.isin(list(default_exclusions()))
+
+
+def with_stem_array(df: DataFrame, out_col: str, text_col: str = "text") -> DataFrame:
+    """Add the stems of all tokens of each text as an array, in order and before any is removed."""
+    return df.withColumn(out_col, stem_token_arrays(F.transform(treebank_tokens(F.col(text_col)), strip_ascii_punctuation)))
+
+
 def with_term_array(df: DataFrame, out_col: str = "terms", text_col: str = "text") -> DataFrame:
     """Add the terms of each text as an array (tokenize, strip, stem, filter), in order.
 
     The stemmer runs in its own projection so that the stop-word filter sees
     a plain column.
     """
-    from corpusframe.functions.stemming import stem_token_arrays
-
-    excluded = list(default_exclusions())
-    stripped = F.transform(treebank_tokens(F.col(text_col)), strip_ascii_punctuation)
-    stemmed = df.withColumn("_stemmed", stem_token_arrays(stripped))
-    return stemmed.withColumn(out_col, F.filter("_stemmed", lambda t: ~t.isin(excluded))).drop("_stemmed")
+    return with_stem_array(df, "_stemmed", text_col).withColumn(out_col, F.filter("_stemmed", is_term)).drop("_stemmed")
 
 
 def with_term_counts(df: DataFrame, terms_col: str, out_col: str) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from corpusframe.functions.rounding import round_half_even_exact
 from corpusframe.operators import scores as S
 from corpusframe.session import scratch_dir
 from corpusframe.sources.tables import read_table, score_records
@@ -163,6 +165,51 @@ def clean_score_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None
     return stored.select("sheet_id", "valid", "reason")
 
 
+def exam_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total, exam mean, rank and deviation score of every student's current valid record, as a written table.
+
+    Invalid records go to a quarantine table with their reason and replace
+    nothing.  A deviation score is 50 at the exam's mean and moves by 10 with each
+    standard deviation of the totals.  Ranks, means and deviations come from how
+    often each total occurs, so no exam is sorted or gathered in one task.
+    """
+    out = out_dir or scratch_dir(spark, "exam_results")
+    students = read_table(spark, tables_dir, "students").select("student_id")
+    S.validate_records(_records(spark, tables_dir), read_table(spark, tables_dir, "exams"), students).write.mode("overwrite").parquet(out + "/checked")
+    checked = spark.read.parquet(out + "/checked")
+    checked.where("not valid").drop("valid").write.mode("overwrite").parquet(out + "/quarantine")
+    current = S.current_records(checked.where("valid")).select("exam_id", "student_id", S.record_total(F.col("scores")).alias("total"))
+
+    exact = "decimal(38,0)"
+    times = current.groupBy("exam_id", "total").agg(F.count(F.lit(1)).alias("n"))
+    exam = Window.partitionBy("exam_id")
+    higher = exam.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    students_n, total_sum, square_sum = (
+        F.sum(F.col("n").cast("decimal(19,0)") * part).over(exam).cast(exact) for part in (F.lit(1), F.col("total"), F.col("total") * F.col("total")))
+    standing = times.select(
+        "exam_id", "total", (1 + F.coalesce(F.sum("n").over(higher), F.lit(0))).alias("rank"),
+        students_n.alias("n"), total_sum.alias("sum"), square_sum.alias("squares"))
+    spread = F.sqrt((F.col("n") * F.col("squares") - F.col("sum") * F.col("sum")).cast("double"))  # times n
+    above = (F.col("total") * F.col("n") - F.col("sum")).cast("double")  # times n
+    standing = standing.select(
+        "exam_id", "total", "rank", round_half_even_exact(F.col("sum").cast("double") / F.col("n").cast("double")).alias("exam_mean"),
+        F.when(spread == 0, 50.0).otherwise(50 + 10 * above / spread).alias("deviation_score"))
+    results = current.join(standing, ["exam_id", "total"])
+    results.select("exam_id", "student_id", "total", "exam_mean", "rank", "deviation_score").write.mode("overwrite").parquet(out + "/results")
+    return spark.read.parquet(out + "/results")
+
+
+def student_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's deviation score by exam date, and how far it moved since the exam before."""
+    held = _exams(spark, tables_dir).select("exam_id", "held_on")
+    results = exam_results(spark, tables_dir).select("student_id", "exam_id", "deviation_score").join(held, "exam_id")
+    in_order = Window.partitionBy("student_id").orderBy("held_on", "exam_id")
+    change = F.col("deviation_score") - F.lag("deviation_score").over(in_order)
+    return results.select(
+        "student_id", "exam_id", "held_on", "deviation_score", F.lag("exam_id").over(in_order).alias("previous_exam_id"),
+        F.when(F.abs(change) <= 1e-9, 0.0).otherwise(change).alias("change"))
+
+
 def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles per field with a mergeable quantile sketch.
 
@@ -298,3 +345,23 @@ checked AS (
   FROM records r LEFT JOIN exams e USING (exam_id) LEFT JOIN students s ON s.student_id = r.student_id)
 SELECT sheet_id, reason IS NULL AS valid, reason FROM checked
 """
+
+EXAM_RESULTS_SQL = f"""
+WITH good AS (SELECT sheet_id FROM ({CLEAN_SCORE_SHEETS_SQL}) WHERE valid),
+cur AS (SELECT exam_id, student_id, list_sum(map_values(scores))::BIGINT AS total FROM (
+  SELECT *, row_number() OVER (PARTITION BY exam_id, student_id ORDER BY submitted_at DESC, sheet_id DESC) AS rn
+  FROM score_sheets WHERE sheet_id IN (FROM good)) WHERE rn = 1)
+SELECT exam_id, student_id, total, printf('%.2f', avg(total) OVER e)::DOUBLE AS exam_mean,
+       rank() OVER (PARTITION BY exam_id ORDER BY total DESC) AS rank,
+       CASE WHEN min(total) OVER e = max(total) OVER e THEN 50
+            ELSE 50 + 10 * (total - avg(total) OVER e) / stddev_pop(total) OVER e END::DOUBLE AS deviation_score
+FROM cur WINDOW e AS (PARTITION BY exam_id)
+"""
+
+STUDENT_PROGRESS_SQL = f"""
+WITH moves AS (
+  SELECT student_id, exam_id, held_on, deviation_score, lag(exam_id) OVER s AS previous_exam_id,
+         deviation_score - lag(deviation_score) OVER s AS change
+  FROM ({EXAM_RESULTS_SQL}) JOIN exams USING (exam_id) WINDOW s AS (PARTITION BY student_id ORDER BY held_on, exam_id))
+SELECT * REPLACE (CASE WHEN abs(change) <= 1e-9 THEN 0 ELSE change END AS change) FROM moves
+"""
