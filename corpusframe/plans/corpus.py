@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from corpusframe.operators import text as T
 from corpusframe.operators import weighting as W
+from corpusframe.operators.clustering import spherical_kmeans
 from corpusframe.operators.joins import salted_lookup
 from corpusframe.operators.neighbours import top_similar
 from corpusframe.operators.ordering import dense_index
@@ -90,6 +91,20 @@ def similar_documents_tfidf(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return top_similar(corpus_weights(spark, tables_dir).select("doc_id", "term", "weight"), k=k)
 
 
+def cluster_sentences(spark: SparkSession, tables_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
+    """``doc_id, cluster, similarity``: the sentences in ``k`` topics by the likeness of their TF-IDF vectors.
+
+    Sentences without weights have no cluster.  Members and cluster centres are
+    written as tables.
+    """
+    out = out_dir or scratch_dir(spark, "clusters")
+    docs = sentence_docs(spark, tables_dir, ["text"])
+    weights = _write(spark, scope_weights(docs, [], keep_ids=False).select("doc_id", "term", "weight"), out + "/weights", "weights")
+    members, centres = spherical_kmeans(weights, k)
+    centres.write.mode("overwrite").parquet(out + "/centres")
+    return _write(spark, docs.select("doc_id").join(members, "doc_id", "left"), out + "/members", "members")
+
+
 def top_terms_corpus(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` terms found in the most sentences: ``rank, term, df``.
 
