@@ -24,6 +24,8 @@ from corpusframe.sources.tables import read_table
 BUCKETS = 10_000
 #: Share of the documents to keep.
 KEPT_SHARE = 0.85
+#: Good documents from which the model of good texts is counted, at most.
+GOOD_DOCUMENTS = 50_000
 #: How strongly the ratio counts against chance; 0 samples evenly.
 SHARPNESS = 20.0
 
@@ -63,16 +65,24 @@ def _scored(ratios):
 
 
 def resample(docs: DataFrame, good: DataFrame, share: float = KEPT_SHARE, seed: int = 0,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", good_documents: int = GOOD_DOCUMENTS) -> DataFrame:
     """The id column, ``score`` and ``kept`` for every row; ``good`` lists ids of good documents.
 
     ``score`` is the mean log ratio of a text's features; a text without words
-    scores 0.  ``kept`` marks the given share of rows with the largest noisy
-    scores.  Equal seeds give equal samples; equal rows are kept together.
+    scores 0.  It is the log of the importance weight, tempered by the text's
+    length: the plain sum would let long texts win or lose by length alone, so
+    chance would have no part in them.  ``kept`` marks the given share of rows with
+    the largest noisy scores.  Equal seeds give equal samples; equal rows are kept
+    together.
+
+    All texts are counted for the model of raw texts.  That of good ones comes from
+    up to ``good_documents`` of them, chosen by a hash of their ids.  These ids are
+    few enough to broadcast, so no text is ever shuffled.
     """
     rated = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marks = good.select(F.col(good.columns[0]).alias("id"), F.lit(True).alias("good")).distinct()
-    counts = (rated.join(marks, "id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
+    ids = good.select(F.col(good.columns[0]).alias("id")).distinct()
+    marks = ids.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(good_documents).withColumn("good", F.lit(True))
+    counts = (rated.join(F.broadcast(marks), "id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
               .mapInArrow(_counted, "bucket long, n_all long, n_good long").groupBy("bucket").sum("n_all", "n_good").collect())
     table = np.ones((2, BUCKETS))  # one row per bucket, whatever the corpus
     for bucket, n_all, n_good in counts:
