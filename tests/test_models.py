@@ -14,7 +14,7 @@ from corpusframe.operators import lsi_groups as LG
 from corpusframe.operators import weighting as W
 from corpusframe.plans import chunked, corpus, lsi
 from corpusframe.plans.text import sentence_docs
-from tests.test_text import PROVERBS
+from tests.test_text import HARBOR, HARBOR_TERMS
 
 
 def _terms_pandas(spark, tables_dir):
@@ -66,11 +66,14 @@ def test_chunk_models_brute_force(spark, sf001):
     assert max(abs(want[k] - got[k]) for k in want) < 1e-12
 
 
-def test_proverb_chunk_singular_values(spark):
-    docs = spark.createDataFrame(list(enumerate(PROVERBS)), "doc_id long, text string")
+def test_chunk_singular_values(spark):
+    docs = spark.createDataFrame(list(enumerate(HARBOR)), "doc_id long, text string")
     fitted = chunked._fitted(chunked.chunk_models(C.assign_chunks(docs)), ("sigma",)).collect()
-    sig = sorted((r["vals"][0] for r in fitted), reverse=True)
-    assert np.allclose(sig, [1.035013, 1.002689, 1.0, 0.996355, 0.964698], atol=1e-6)
+    terms = sorted({t for ts in HARBOR_TERMS for t in ts})
+    counts = np.array([[ts.count(t) for t in terms] for ts in HARBOR_TERMS])
+    weights = counts * np.log2(len(HARBOR) / (counts > 0).sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    assert np.allclose(sorted((r["vals"][0] for r in fitted), reverse=True), np.linalg.svd(weights, compute_uv=False))
 
 
 # Three toy documents over tree names, plus a one-word document.
