@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusframe.session import scratch_dir
+from corpusframe.session import stored
 
 #: A document may fit another cluster better than its own by so much.
 TOLERANCE = 0.001
@@ -21,16 +21,10 @@ TOLERANCE = 0.001
 UNSETTLED = 0.003
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _centres(vectors: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """``term, c0, c1, ...``: the sum of every cluster's members, scaled to unit length."""
     joined = vectors.join(members.select("doc_id", "cluster"), "doc_id")
-    sums = _stored(joined.groupBy("term").agg(
+    sums = stored(joined.groupBy("term").agg(
         *(F.sum(F.when(F.col("cluster") == j, F.col("weight"))).alias(f"c{j}") for j in range(k))), "cluster_sums")
     norms = sums.agg(*(F.sqrt(F.sum(F.col(f"c{j}") * F.col(f"c{j}"))) for j in range(k))).first()
     return sums.select("term", *((F.coalesce(f"c{j}", F.lit(0.0)) / (norms[j] or 1.0)).alias(f"c{j}") for j in range(k)))
@@ -65,7 +59,7 @@ def spherical_kmeans(weights: DataFrame, k: int = 20) -> tuple[DataFrame, DataFr
             F.array(*(F.sum(F.col("weight") * F.col(f"c{j}")) for j in range(k))).alias("fits"))
         own = F.get("fits", F.col("cluster"))
         best = F.array_max("fits")
-        judged = _stored(
+        judged = stored(
             vectors.select("doc_id").distinct().join(fits, "doc_id", "left").join(members.select("doc_id", "cluster"), "doc_id", "left")
             .withColumn("fits", F.coalesce("fits", F.array_repeat(F.lit(0.0), k)))
             .select("doc_id", "cluster", own.alias("similarity"), (best - own).alias("gain"),

@@ -50,6 +50,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint folder and read back, so that it is computed once."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so that local helpers (tests) can open the path."""
     if uri.startswith("file:"):

@@ -116,60 +116,58 @@ def _exact_sigma(rows):
     return np.linalg.svd(a, compute_uv=False)
 
 
-def test_distributed_solver_matches_numpy(spark):
-    rows = _random_weights()
-    weights = spark.createDataFrame(rows, "doc_id long, term_id long, weight double")
-    model = LC.fit_corpus_lsi(weights, max_topics=40, block=16, iterations=10)
-    exact = _exact_sigma(rows)
-    assert model.k == 40
-    assert np.max(np.abs(model.sigma - exact[:40]) / exact[:40]) < 1e-9
-    u = np.stack([np.asarray(r["loadings"]) for r in model.loadings.collect()])
-    assert np.abs(u.T @ u - np.eye(40)).max() < 1e-8
-    coords = LC.project_rows(model.rows, model).collect()
-    norms = [float(np.sum(np.square(r["vals"]))) for r in coords]
-    assert max(norms) <= 1 + 1e-6
-    assert abs(sum(norms) - float(np.sum(exact[:40] ** 2))) / float(np.sum(exact[:40] ** 2)) < 1e-6
-
-
-def test_distributed_solver_without_broadcast(spark):
-    rows = _random_weights(seed=9, docs=120, terms=40, per_doc=5)
-    weights = spark.createDataFrame(rows, "doc_id long, term_id long, weight double")
-    model = LC.fit_corpus_lsi(weights, max_topics=10, block=8, iterations=6, broadcast_limit=0)
-    exact = _exact_sigma(rows)
-    assert np.max(np.abs(model.sigma - exact[:10]) / exact[:10]) < 1e-6
-    coords = LC.project_rows(model.rows, model, broadcast_limit=0).collect()
-    assert max(float(np.sum(np.square(r["vals"]))) for r in coords) <= 1 + 1e-6
-
-
-def test_distributed_solver_finds_full_rank_of_small_matrix(spark):
-    rows = _random_weights(seed=3, docs=30, terms=12, per_doc=4)
-    weights = spark.createDataFrame(rows, "doc_id long, term_id long, weight double")
-    model = LC.fit_corpus_lsi(weights, block=8, iterations=4)
-    assert model.k <= 12
-    assert abs(float(np.sum(model.sigma ** 2)) - model.total_energy) < 1e-6 * model.total_energy
+def _squares(vals):
+    return float(np.sum(np.square(vals)))
+
+
+def _check_model(model, exact, k, scope=""):
+    """Singular values within the stated bound, orthonormal loadings, and documents that hold the topics' energy."""
+    sigma = model.topics.where(F.col("scope") == scope).orderBy("topic_id").toPandas().sigma.to_numpy()
+    assert len(sigma) == k and (np.diff(sigma) <= 0).all()
+    assert np.max(np.abs(sigma - exact[:k]) / exact[:k]) < LC.ACCURACY
+    terms = model.loadings.where(F.col("scope") == scope).orderBy("term_id").toPandas()
+    u = np.stack(terms.loadings.to_numpy())
+    assert terms.term_id.is_unique and np.abs(u.T @ u - np.eye(k)).max() < 1e-6
+    first = np.argmax(np.abs(u) >= np.abs(u).max(axis=0) * (1 - 1e-9), axis=0)
+    assert (u[first, np.arange(k)] > 0).all()
+    norms = [_squares(r["vals"]) for r in LC.project(model.cells, model.loadings).where(F.col("scope") == scope).collect()]
+    assert max(norms) <= 1 + 1e-6 and abs(sum(norms) / _squares(exact[:k]) - 1) < 0.002
+
+
+def test_solver_fits_scopes_of_different_size_together(spark, monkeypatch):
+    monkeypatch.setattr(LC, "PART_ENTRIES", 100)  # many parts, so that sums take several rounds
+    monkeypatch.setattr(LC, "FAN", 4)
+    sets = {"large": _random_weights(), "small": _random_weights(seed=3, docs=30, terms=12, per_doc=4),
+            "far": [(d, t * 40, w) for d, t, w in _random_weights(seed=9, docs=120, terms=140, per_doc=5)]}
+    rows = [(scope, *row) for scope, part in sets.items() for row in part]
+    model = LC.fit_lsi(spark.createDataFrame(rows, "scope string, doc_id long, term_id long, weight double"), topics=40, block=16)
+    for scope, part in sets.items():
+        exact = _exact_sigma(part)
+        _check_model(model, exact, 12 if scope == "small" else 40, scope)
+    energy = {r["scope"]: r["energy"] for r in model.energy.collect()}
+    assert all(abs(energy[s] - _squares(_exact_sigma(part))) < 1e-6 * energy[s] for s, part in sets.items())
+
+
+def test_solver_on_no_weights_and_on_equal_topics(spark):
+    schema = "scope string, doc_id long, term_id long, weight double"
+    none = LC.fit_lsi(spark.createDataFrame([], schema))
+    assert none.topics.count() == none.loadings.count() == LC.project(none.cells, none.loadings).count() == 0
+    # Every document has one term of its own, so all singular values are 1 and no power of the matrix tells topics apart.
+    same = LC.fit_lsi(spark.createDataFrame([("", i, i, 1.0) for i in range(30)], schema), topics=20, block=8)
+    assert np.allclose([r["sigma"] for r in same.topics.collect()], 1) and same.topics.count() == 20
 
 
 def test_corpus_lsi_bounds_on_sentences(spark, sf001):
     docs = sentence_docs(spark, sf001, ["text"])
-    weights = corpus.scope_weights(docs, [], keep_ids=True).select("doc_id", "term_id", "weight")
-    model = LC.fit_corpus_lsi(weights)
+    weights = corpus.scope_weights(docs, [], keep_ids=True).select(F.lit("").alias("scope"), "doc_id", "term_id", "weight")
+    model = LC.fit_lsi(weights)
     wp = weights.toPandas()
     d_idx = {d: i for i, d in enumerate(sorted(wp.doc_id.unique()))}
-    t_idx = {t: i for i, t in enumerate(sorted(wp.term_id.unique()))}
-    a = np.zeros((len(d_idx), len(t_idx)))
-    a[wp.doc_id.map(d_idx), wp.term_id.map(t_idx)] = wp.weight
-    exact = np.sqrt(np.clip(np.linalg.eigvalsh(a.T @ a)[::-1], 0, None))
-    k = model.k
-    assert k == min(300, k) and k > 0
-    assert np.max(np.abs(model.sigma - exact[:k]) / exact[:k]) < 1e-3
-    u = np.stack([np.asarray(r["loadings"]) for r in model.loadings.collect()])
-    assert np.abs(u.T @ u - np.eye(k)).max() < 1e-6
-    vec = lsi.vectors_of(docs, LC.project_rows(model.rows, model)).collect()
-    assert len(vec) == docs.count()
-    norms = [sum(v["value"] ** 2 for v in r["vector"]) for r in vec]
-    assert max(norms) <= 1 + 1e-6
-    captured = sum(norms) / float(np.sum(exact[:k] ** 2))
-    assert 0.99 <= captured <= 1.000001
+    a = np.zeros((len(d_idx), wp.term_id.max() + 1))
+    a[wp.doc_id.map(d_idx), wp.term_id] = wp.weight
+    _check_model(model, np.sqrt(np.clip(np.linalg.eigvalsh(a.T @ a)[::-1], 0, None)), 300)
+    vec = lsi.vectors_of(docs, LC.project(model.cells, model.loadings))
+    assert vec.count() == docs.count()
 
 
 def test_hot_sources_use_the_distributed_solver(spark, data_root):
