@@ -99,6 +99,21 @@ def test_tree_weights_and_lsi(spark):
     assert np.allclose(sorted(np.abs(doc0["vals"])), sorted([0.283641, 0.945905, 0.157515]), atol=1e-6)
 
 
+def test_small_groups_equal_single_ones(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, int(d) - 9, int(t), float(rng.random()) + 0.01) for g in range(60) for d in range(rng.integers(1, 7))
+            for t in rng.choice(40, rng.integers(1, 9), replace=False)]
+    rows += [(60, d, t, 0.5) for d in range(3) for t in range(4)] + [(61, 5, 2, 1.0)]  # equal documents, and a single entry
+    table = spark.createDataFrame(rows, "chunk_id long, doc_id long, term_id int, weight double")
+    for topics in (300, 2):
+        one, many = ({(r["chunk_id"], r["kind"], r["id"]): r for r in fit(table, ["chunk_id"], ("doc", "sigma", "term"), topics).collect()}
+                     for fit in (LG.fit_per_group, LG.fit_small_groups))
+        assert one.keys() == many.keys()
+        for key, row in one.items():
+            assert row["topic_ids"] == many[key]["topic_ids"] and np.allclose(row["vals"], many[key]["vals"], atol=1e-9), key
+    assert LG.fit_small_groups(table.limit(0), ["chunk_id"]).count() == 0
+
+
 def _random_weights(seed=7, docs=400, terms=150, per_doc=6):
     rng = np.random.default_rng(seed)
     rows = []
