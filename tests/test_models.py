@@ -163,6 +163,23 @@ def test_solver_fits_scopes_of_different_size_together(spark, monkeypatch):
     assert all(abs(energy[s] - _squares(_exact_sigma(part))) < 1e-6 * energy[s] for s, part in sets.items())
 
 
+def test_term_pairs_do_not_grow_with_documents(spark):
+    schema = "scope string, doc_id long, term_id long, weight double"
+    rows = _random_weights(docs=40, terms=900, per_doc=6)
+    sizes = []
+    for copies in (1, 20):
+        entries = [("", d + 1000 * c, t, w) for c in range(copies) for d, t, w in rows]
+        cells = LC._term_pairs(spark.createDataFrame(entries, schema)).collect()
+        product, x = np.zeros((2, 2, LC.SLAB, LC.SLAB)), np.zeros((40, 2 * LC.SLAB))
+        for c in cells:
+            np.add.at(product[c["slab"], c["other"]], (np.frombuffer(c["terms"], np.int32), np.frombuffer(c["others"], np.int32)), np.frombuffer(c["weights"]))
+        for d, t, w in rows:
+            x[d, t] += w
+        assert np.allclose(np.block([[product[i, j] for j in range(2)] for i in range(2)]), copies * x.T @ x)
+        sizes.append(sum(len(c["weights"]) for c in cells))
+    assert sizes[0] == sizes[1]
+
+
 def test_solver_on_no_weights_and_on_equal_topics(spark):
     schema = "scope string, doc_id long, term_id long, weight double"
     none = LC.fit_lsi(spark.createDataFrame([], schema))
