@@ -99,6 +99,28 @@ def test_tree_weights_and_lsi(spark):
     assert np.allclose(sorted(np.abs(doc0["vals"])), sorted([0.283641, 0.945905, 0.157515]), atol=1e-6)
 
 
+def test_chunk_models_sort_no_single_terms(spark):
+    """Documents stay whole up to the model, so a task's memory holds no sorted copies of every term."""
+    docs = spark.createDataFrame(list(enumerate(HARBOR)), "doc_id long, text string")
+    models = chunked.chunk_models(C.assign_chunks(docs))
+    plan = models._jdf.queryExecution().optimizedPlan().toString()
+    last_rows = plan[:plan.index("Generate inline")]
+    assert "Window" not in last_rows and "Aggregate" not in last_rows and "dense_rank" not in plan
+    firsts = {(r["term"], r["term_id"]) for r in models.where("new").collect()}
+    assert firsts == {(r["term"], r["term_id"]) for r in models.collect()}
+    assert sorted(i for _, i in firsts) == list(range(len({t for ts in HARBOR_TERMS for t in ts})))
+
+
+def test_packed_models_give_the_same_vectors(spark):
+    docs = spark.createDataFrame([*enumerate(HARBOR), (90, None), (91, ""), (92, "gull"), (93, "the"), (94, None), (95, "")],
+                                 "doc_id long, text string")
+    ranked = C.assign_chunks(docs)
+    long, packed = ({(r["kind"], r["chunk_id"], r["id"]): r["vals"] for r in chunked._fitted(chunked.chunk_models(ranked, p), ("sigma", "doc")).collect()}
+                    for p in (False, True))
+    assert long and long.keys() == packed.keys()
+    assert all(np.allclose(long[k], packed[k], atol=1e-12) for k in long)
+
+
 def test_small_groups_equal_single_ones(spark):
     rng = np.random.default_rng(5)
     rows = [(g, int(d) - 9, int(t), float(rng.random()) + 0.01) for g in range(60) for d in range(rng.integers(1, 7))
