@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpusframe.functions.porter import stem
 from corpusframe.functions.text_rules import TOKENIZER_RULES, WHITESPACE_CHARS
 from corpusframe.operators import text as T
+from corpusframe.plans import corpus
 from corpusframe.plans import text as P
 
 # Short English proverbs used as a sample corpus.
@@ -123,3 +124,21 @@ def test_fused_words_and_final_periods(spark):
                 "wanna": ["wan", "na"], "U.S..": ["U.S.."], "the end.": ["the", "end", "."]}
     rows = spark.createDataFrame([(t,) for t in expected], "text string").select("text", treebank_tokens(F.col("text")).alias("tokens"))
     assert {r["text"]: r["tokens"] for r in rows.collect()} == expected
+
+
+def test_source_stats_prepare_each_text_once(spark, tmp_path):
+    rows = [(1, "a", "The gull saw the gull."), (2, "a", None), (3, "a", "the"), (4, "b", ""), (4, "b", "")]
+    spark.createDataFrame(rows, "sentence_id long, source string, text string").write.parquet(str(tmp_path / "sentences.parquet"))
+    stats = P.source_text_stats(spark, str(tmp_path))
+    assert stats._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    got = {r["source"]: tuple(r)[1:] for r in stats.collect()}
+    # Documents, null, empty, tokens, terms, distinct terms; the stripped period is an empty term.
+    assert got == {"a": (3, 1, 2, 7, 4, 3), "b": (1, 0, 1, 0, 0, 0)}
+
+
+def test_corpus_counts_need_no_shuffle_of_terms(spark):
+    docs = spark.createDataFrame([(1, "gull gull the crane"), (2, None), (1, "gull")], "doc_id long, text string")
+    counts = corpus.scope_bag_of_words(docs, [])
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    merged = corpus.scope_bag_of_words(docs, [], unique=False)
+    assert {tuple(r) for r in merged.collect()} == {(1, "gull", 3), (1, "crane", 1)}
