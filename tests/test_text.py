@@ -75,6 +75,12 @@ def test_jvm_rules_equal_python_rules_on_corpus(spark, sf001):
     assert not bad, bad[:5]
 
 
+def test_more_sentences_are_prepared_in_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(400).select(F.col("id").alias("sentence_id"), F.lit("A gull.").alias("text")).write.parquet(str(tmp_path / "sentences.parquet"))
+    monkeypatch.setattr(P, "TASK_SENTENCES", 20)
+    assert P.strip_punctuation(spark, str(tmp_path)).rdd.getNumPartitions() == 20
+
+
 def test_strip_keeps_inner_and_non_ascii(spark):
     docs = spark.createDataFrame([(0, "«x» --- 'tis n't ...")], "doc_id long, text string")
     got = [r["token"] for r in T.strip_punctuation(T.tokenize(docs)).orderBy("pos").collect()]
