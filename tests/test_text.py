@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import regex
 from pyspark.sql import functions as F
 
@@ -75,6 +77,16 @@ def test_jvm_rules_equal_python_rules_on_corpus(spark, sf001):
     assert not bad, bad[:5]
 
 
+def test_texts_prepared_by_word_have_the_stems_of_their_tokens(spark, sf001):
+    pieces = ["Cannot", "n't", "'s", "gonna", "...", "--", '"', "'", "(", ")", ".", ",", ":", "7", "é", "ſ", "²", "𝒳", "„", " ", "\u2003", "\x1c", "The"]
+    texts = ["".join(p) for p in itertools.product(pieces, repeat=3)] + [None]
+    odd = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for docs in (odd, P.sentence_docs(spark, sf001, ["text"])):
+        stems = T.stem(T.strip_punctuation(T.tokenize(docs)))
+        whole = T.with_stem_array(docs, "stems").select("doc_id", F.posexplode("stems").alias("pos", "token"))
+        assert stems.exceptAll(whole).isEmpty() and whole.exceptAll(stems).isEmpty()
+
+
 def test_more_sentences_are_prepared_in_more_tasks(spark, tmp_path, monkeypatch):
     spark.range(400).select(F.col("id").alias("sentence_id"), F.lit("A gull.").alias("text")).write.parquet(str(tmp_path / "sentences.parquet"))
     monkeypatch.setattr(P, "TASK_SENTENCES", 20)
